@@ -101,3 +101,32 @@ def latest_by(df: DataFrame, key: str | list[str], *order: str) -> DataFrame:
         .select(*keys, "_row.*")
     )
     return picked
+
+
+def with_position(df: DataFrame, *order) -> DataFrame:
+    """Sort globally and add a 1-based ``position`` without a single-partition window.
+
+    The sort range-partitions the rows; each row's position is its index
+    inside its partition plus the row counts of the partitions before it. The
+    offsets table has one row per partition.
+    """
+    ordered = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    )
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    index_in_part = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (
+        ordered.join(F.broadcast(offsets), "_part")
+        .withColumn("position", (F.col("_offset") + index_in_part + 1).cast("long"))
+        .drop("_part", "_mono", "_offset")
+        .orderBy("position")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -58,3 +59,29 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         segments.append(uuid.uuid4().hex)
     return "/".join(segments)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``jobsift`` importable by Python workers of a local session.
+
+    Operators with Arrow UDFs call this. On a cluster the package is shipped
+    with the job (``--py-files`` or ``spark.submit.pyFiles``), so nothing is
+    done there.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="jobsift-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "jobsift"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
