@@ -145,7 +145,9 @@ def self_similarity_pairs(
     rows = rows.withColumn("_blk", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int"))
     left = rows.select("dim", F.col("_blk").alias("a"), F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("b"), "key", "vec")
     right = rows.where(F.col("_blk") < n_blocks - 1).select(
-        "dim", F.explode(F.sequence(F.col("_blk") + 1, F.lit(n_blocks - 1))).alias("a"), F.col("_blk").alias("b"),
+        F.col("dim").alias("dim_r"),
+        F.explode(F.sequence(F.col("_blk") + 1, F.lit(n_blocks - 1))).alias("a_r"),
+        F.col("_blk").alias("b_r"),
         F.col("key").alias("key_r"), F.col("vec").alias("vec_r"),
     )
     schema = T.StructType([
@@ -153,7 +155,7 @@ def self_similarity_pairs(
     ])
     return (
         left.groupBy("dim", "a", "b")
-        .cogroup(right.groupBy("dim", "a", "b"))
+        .cogroup(right.groupBy("dim_r", "a_r", "b_r"))
         .applyInPandas(_self_kernel(threshold), schema)
     )
 
@@ -181,8 +183,8 @@ def cross_similarity_pairs(
         F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("b"), "key", "vec",
     )
     crows = c.select(
-        "dim", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("a"),
-        F.pmod(F.xxhash64("key"), F.lit(nc)).cast("int").alias("b"),
+        F.col("dim").alias("dim_r"), F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("a_r"),
+        F.pmod(F.xxhash64("key"), F.lit(nc)).cast("int").alias("b_r"),
         F.col("key").alias("key_r"), F.col("vec").alias("vec_r"),
     )
     schema = T.StructType([
@@ -192,7 +194,7 @@ def cross_similarity_pairs(
     ])
     return (
         qrows.groupBy("dim", "a", "b")
-        .cogroup(crows.groupBy("dim", "a", "b"))
+        .cogroup(crows.groupBy("dim_r", "a_r", "b_r"))
         .applyInPandas(_cross_kernel(threshold), schema)
     )
 
