@@ -103,12 +103,13 @@ def latest_by(df: DataFrame, key: str | list[str], *order: str) -> DataFrame:
     return picked
 
 
-def with_position(df: DataFrame, *order) -> DataFrame:
+def with_position(df: DataFrame, *order, sort_result: bool = True) -> DataFrame:
     """Sort globally and add a 1-based ``position`` without a single-partition window.
 
     The sort range-partitions the rows; each row's position is its index
     inside its partition plus the row counts of the partitions before it. The
-    offsets table has one row per partition.
+    offsets table has one row per partition, so its broadcast is bounded by
+    the partition count, not by the data.
     """
     ordered = (
         df.orderBy(*order)
@@ -124,9 +125,9 @@ def with_position(df: DataFrame, *order) -> DataFrame:
         ).alias("_offset"),
     )
     index_in_part = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (
+    positioned = (
         ordered.join(F.broadcast(offsets), "_part")
         .withColumn("position", (F.col("_offset") + index_in_part + 1).cast("long"))
         .drop("_part", "_mono", "_offset")
-        .orderBy("position")
     )
+    return positioned.orderBy("position") if sort_result else positioned

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import text
+from jobsift.operators.grouping import latest_by
 from jobsift.operators.parsing import parse_capture
 from jobsift.sources.inbox import scan_inbox
 
@@ -94,3 +95,21 @@ def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
         F.count_if(o == OUTCOME_UNDECODABLE).alias("undecodable"),
         F.count_if(o == OUTCOME_KNOWN).alias("known_file"),
     )
+
+
+def outcome_view(staged: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Current outcome of every inbox file from the staged and quarantine
+    tables: the newest written version of each name wins."""
+    fields = [F.col(c) for c in STAGED_COLUMNS[1:]]
+    both = staged.select(
+        "source_file", F.lit(OUTCOME_STAGED).alias("outcome"), *fields, "file_id", "modified_ts"
+    ).unionByName(
+        quarantine.select(
+            "source_file", "outcome",
+            *[F.lit(None).cast("string").alias(c) for c in STAGED_COLUMNS[1:]],
+            "file_id", "modified_ts",
+        )
+    )
+    return latest_by(both, "source_file", "modified_ts", "file_id").select(
+        "source_file", "outcome", *STAGED_COLUMNS[1:]
+    )

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from jobsift.functions import labels, vocab
 from jobsift.operators.grouping import with_position
 
-BEST_FIRST = (F.col("score").desc_nulls_last(), F.col("id").asc())
+
+
+def best_first() -> tuple[F.Column, F.Column]:
+    """Ranking order: score descending with NULL last, then id."""
+    return F.col("score").desc_nulls_last(), F.col("id").asc()
 
 
 def filter_offers(view: DataFrame, date: str | None = None, status: str | None = None, actionable: bool = False) -> DataFrame:
@@ -31,7 +35,7 @@ def filter_offers(view: DataFrame, date: str | None = None, status: str | None =
 def rank_offers(view: DataFrame) -> DataFrame:
     """All offers best first (score descending, NULL last, then id) with position and action."""
     ranked = with_position(
-        view.select("id", "title", "company", "score", "priority", "status"), *BEST_FIRST
+        view.select("id", "title", "company", "score", "priority", "status"), *best_first()
     )
     return ranked.select(
         "position", "id", "title", "company", "score", "priority", "status",
@@ -39,7 +43,12 @@ def rank_offers(view: DataFrame) -> DataFrame:
     )
 
 
-def actionable_on_date(view: DataFrame, date: str) -> DataFrame:
+def latest_capture_date(view: DataFrame) -> F.Column:
+    """Scalar subquery: the most recent capture date of the offers."""
+    return view.select(F.max("captured_at")).scalar()
+
+
+def actionable_on_date(view: DataFrame, date: str | F.Column) -> DataFrame:
     """Offers captured on ``date``, still ``new``, score >= 6, best first."""
     kept = filter_offers(view, date=date, actionable=True)
     return rank_offers(kept).select("position", "id", "title", "company", "score", "priority", "action")
