@@ -81,19 +81,25 @@ def _hits(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray, threshol
     return np.concatenate(out_i), np.concatenate(out_j), np.concatenate(out_c)
 
 
+def _empty(*keys: str) -> pd.DataFrame:
+    """A typed empty result: Arrow cannot convert untyped empty columns."""
+    cols = {k: pd.Series([], dtype=object) for k in keys}
+    cols["cosine"] = pd.Series([], dtype="float64")
+    return pd.DataFrame(cols)
+
+
 def _self_kernel(threshold: float):
     def kernel(group, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         _, a_blk, b_blk = group
-        empty = pd.DataFrame({"later": [], "earlier": [], "cosine": []})
         if left.empty:
-            return empty
+            return _empty("later", "earlier")
         a, na = _matrix(left)
         ka = left["key"].to_numpy()
         if a_blk == b_blk:
             b, nb, kb, upper = a, na, ka, True
         else:
             if right.empty:
-                return empty
+                return _empty("later", "earlier")
             b, nb = _matrix(right, "vec_r")
             kb, upper = right["key_r"].to_numpy(), False
         i, j, c = _hits(a, na, b, nb, threshold, upper)
@@ -108,7 +114,7 @@ def _self_kernel(threshold: float):
 def _cross_kernel(threshold: float):
     def kernel(group, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"q": [], "c": [], "cosine": []})
+            return _empty("q", "c")
         a, na = _matrix(left)
         b, nb = _matrix(right, "vec_r")
         i, j, c = _hits(a, na, b, nb, threshold, False)
