@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.session import cut
+
 # Width, in order values, of one block of a group: bounds the rows a window
 # partition holds when the order column is unique (ids, ranks).
 DEFAULT_BLOCK_WIDTH = 1 << 20
@@ -106,12 +108,15 @@ def latest_by(df: DataFrame, key: str | list[str], *order: str) -> DataFrame:
 def with_position(df: DataFrame, *order, sort_result: bool = True) -> DataFrame:
     """Sort globally and add a 1-based ``position`` without a single-partition window.
 
-    The sort range-partitions the rows; each row's position is its index
-    inside its partition plus the row counts of the partitions before it. The
-    offsets table has one row per partition, so its broadcast is bounded by
-    the partition count, not by the data.
+    The sort range-partitions the rows, and the sorted rows are materialised
+    once (checkpoint), so counting and numbering read the same partitions.
+    Each row's position is its index inside its partition plus the row counts
+    of the partitions before it. The offsets table has one row per partition,
+    so its broadcast is bounded by the partition count, not by the data.
+    With ``sort_result`` the rows are also ordered by position; partitions
+    are already in range order, so a sort within partitions suffices.
     """
-    ordered = (
+    ordered = cut(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
@@ -130,4 +135,4 @@ def with_position(df: DataFrame, *order, sort_result: bool = True) -> DataFrame:
         .withColumn("position", (F.col("_offset") + index_in_part + 1).cast("long"))
         .drop("_part", "_mono", "_offset")
     )
-    return positioned.orderBy("position") if sort_result else positioned
+    return positioned.sortWithinPartitions("position") if sort_result else positioned
