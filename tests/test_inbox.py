@@ -12,6 +12,7 @@ from jobsift.sources import inbox
 
 T0 = datetime.datetime(2026, 1, 15, 9, 0)
 
+# Capture files made up for the test, including deliberately corrupted bytes.
 FILES = [
     (1, "inbox/ODE_2026-01-15_a.txt", b"TITRE: A\r\nENTREPRISE: Acme\r\nURL: u\r\n\r\nDESCRIPTION:\r\nBody A\r\n"),
     (2, "inbox/ODE_2026-01-15_b.txt", "﻿TITRE: B\nDESCRIPTION:\nBody B".encode()),

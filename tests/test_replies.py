@@ -17,6 +17,7 @@ GOOD = '{"score": %s, "priority": %s, "reasoning": "r", "points_to_watch": %s, "
 
 
 def test_analysis_validation_and_cap(spark):
+    # Model replies made up for the test, several deliberately malformed.
     rows = [
         (GOOD % (10, 2, '["a", "b"]'), "end_turn"),
         (GOOD % (10, 1, "[]"), "end_turn"),
