@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobsift.functions import text, vocab
 from jobsift.functions.labels import show
 from jobsift.functions.render import py_repr
-from jobsift.operators.grouping import rank_in_group, salt_hot_keys
+from jobsift.operators.grouping import DEFAULT_BLOCK_WIDTH, DEFAULT_ROWS_PER_SALT, rank_in_group, salt_hot_keys
 from jobsift.session import ship_package
 
 
@@ -23,14 +23,16 @@ def stored_fingerprints(stored_offers: DataFrame, *extra: str) -> DataFrame:
     return stored_offers.select("id", text.fingerprint("description").alias("fp"), *extra)
 
 
-def exact_pairs(stored_offers: DataFrame) -> DataFrame:
+def exact_pairs(stored_offers: DataFrame, rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> DataFrame:
     """Every (offer_id, match_id) of stored offers with equal fingerprints and
-    ``match_id < offer_id``. A group of k rows yields k(k-1)/2 pairs."""
+    ``match_id < offer_id``. A group of k rows yields k(k-1)/2 pairs; groups
+    above ``rows_per_salt`` rows are split across tasks."""
     fp = stored_fingerprints(stored_offers)
     left, right = salt_hot_keys(
         fp.select("fp", F.col("id").alias("offer_id")),
         fp.select("fp", F.col("id").alias("match_id")),
         "fp",
+        rows_per_salt,
     )
     return (
         left.join(right, ["fp", "_salt"])
@@ -39,9 +41,9 @@ def exact_pairs(stored_offers: DataFrame) -> DataFrame:
     )
 
 
-def count_exact_duplicates(stored_offers: DataFrame) -> DataFrame:
+def count_exact_duplicates(stored_offers: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Per stored offer: earlier offers with its fingerprint, and the first of them."""
-    ranked = rank_in_group(stored_fingerprints(stored_offers), "fp", "id")
+    ranked = rank_in_group(stored_fingerprints(stored_offers), "fp", "id", block_width)
     return ranked.select(
         "id",
         F.col("earlier").alias("earlier_count"),
