@@ -211,9 +211,18 @@ def match_semantic(stored_offers: DataFrame, threshold: float = vocab.SIMILARITY
     return pairs.select(F.col("later").alias("offer_id"), F.col("earlier").alias("match_id"), "cosine")
 
 
-def match_semantic_new(batch_vectors: DataFrame, stored_offers: DataFrame, threshold: float = vocab.SIMILARITY_THRESHOLD) -> DataFrame:
-    """(source_file, stored_id, cosine) of batch vectors against stored embeddings."""
-    pairs = cross_similarity_pairs(batch_vectors, "source_file", "vector", stored_offers, "id", "embedding", threshold)
+def match_semantic_new(
+    batch_vectors: DataFrame,
+    stored_offers: DataFrame,
+    threshold: float = vocab.SIMILARITY_THRESHOLD,
+    approximate: bool = False,
+) -> DataFrame:
+    """(source_file, stored_id, cosine) of batch vectors against stored embeddings.
+
+    ``approximate`` uses band buckets with an exact recheck instead of the
+    blocked exhaustive search (for very large histories)."""
+    search = cross_similarity_pairs_approx if approximate else cross_similarity_pairs
+    pairs = search(batch_vectors, "source_file", "vector", stored_offers, "id", "embedding", threshold)
     return pairs.select(F.col("q").alias("source_file"), F.col("c").alias("stored_id"), "cosine")
 
 
@@ -258,36 +267,87 @@ def cosine_expr(a: str, b: str, sq_a: str, sq_b: str) -> F.Column:
     return dot / (F.sqrt(F.col(sq_a)) * F.sqrt(F.col(sq_b)))
 
 
-def match_semantic_approx(
-    stored_offers: DataFrame,
+def _signatures(df: DataFrame, key: str, vec: str, bands: int, bits: int, seed: int) -> DataFrame:
+    """Band buckets of the usable vectors of ``df``: key, dim, band, bucket."""
+    rows = usable_vectors(df, key, vec)
+    kt = rows.schema["key"].dataType.simpleString()
+    return rows.mapInPandas(_signature_fn(bands, bits, seed), f"key {kt}, dim int, band int, bucket long")
+
+
+def cross_similarity_pairs_approx(
+    queries: DataFrame,
+    q_key: str,
+    q_vec: str,
+    candidates: DataFrame,
+    c_key: str,
+    c_vec: str,
+    threshold: float = vocab.SIMILARITY_THRESHOLD,
+    bands: int = 96,
+    bits: int = 16,
+    seed: int = 17,
+) -> DataFrame:
+    """Approximate ``cross_similarity_pairs``: (q, c, cosine) for pairs that
+    share a band bucket and pass the exact cosine recheck. It may miss pairs
+    but never reports a false one; work grows with the candidates found,
+    not with queries x candidates."""
+    ship_package(queries.sparkSession)
+    qs = _signatures(queries, q_key, q_vec, bands, bits, seed).withColumnRenamed("key", "q")
+    cs = _signatures(candidates, c_key, c_vec, bands, bits, seed).withColumnRenamed("key", "c")
+    pairs = qs.join(cs, ["dim", "band", "bucket"]).select("q", "c").distinct()
+    qv = usable_vectors(queries, q_key, q_vec).select(F.col("key").alias("q"), F.col("vec").alias("va"), squared_norm("vec").alias("sa"))
+    cv = usable_vectors(candidates, c_key, c_vec).select(F.col("key").alias("c"), F.col("vec").alias("vb"), squared_norm("vec").alias("sb"))
+    return (
+        pairs.join(qv, "q").join(cv, "c")
+        .where(F.size("va") == F.size("vb"))
+        .select("q", "c", cosine_expr("va", "vb", "sa", "sb").alias("cosine"))
+        .where(~F.isnan("cosine") & (F.col("cosine") >= threshold))
+    )
+
+
+def self_similarity_pairs_approx(
+    df: DataFrame,
+    key: str,
+    vec: str,
     threshold: float = vocab.SIMILARITY_THRESHOLD,
     bands: int = DEFAULT_BANDS,
     bits: int = DEFAULT_BITS,
     seed: int = 17,
 ) -> DataFrame:
-    """Approximate ``match_semantic``: candidates share a SimHash band bucket,
-    and each candidate is rechecked with the exact cosine.
+    """Approximate ``self_similarity_pairs`` (later, earlier, cosine):
+    candidates share a band bucket, and each is rechecked with the exact
+    cosine, so no false pair is reported.
 
     With 96 bands of 16 bits a pair at cosine 0.85 becomes a candidate with
     probability about 0.987, and closer pairs almost surely.
     """
-    ship_package(stored_offers.sparkSession)
-    rows = usable_vectors(stored_offers, "id", "embedding")
-    sig_schema = "key long, dim int, band int, bucket long"
-    sig = rows.mapInPandas(_signature_fn(bands, bits, seed), sig_schema)
+    ship_package(df.sparkSession)
+    rows = usable_vectors(df, key, vec)
+    sig = _signatures(df, key, vec, bands, bits, seed)
     l, r = sig.alias("l"), sig.alias("r")
     candidates = (
         l.join(r, ["dim", "band", "bucket"])
         .where(F.col("l.key") > F.col("r.key"))
-        .select(F.col("l.key").alias("offer_id"), F.col("r.key").alias("match_id"))
+        .select(F.col("l.key").alias("later"), F.col("r.key").alias("earlier"))
         .distinct()
     )
     vecs = rows.select("key", "vec", squared_norm("vec").alias("sq"))
-    va = vecs.select(F.col("key").alias("offer_id"), F.col("vec").alias("va"), F.col("sq").alias("sa"))
-    vb = vecs.select(F.col("key").alias("match_id"), F.col("vec").alias("vb"), F.col("sq").alias("sb"))
+    va = vecs.select(F.col("key").alias("later"), F.col("vec").alias("va"), F.col("sq").alias("sa"))
+    vb = vecs.select(F.col("key").alias("earlier"), F.col("vec").alias("vb"), F.col("sq").alias("sb"))
     return (
-        candidates.join(va, "offer_id").join(vb, "match_id")
+        candidates.join(va, "later").join(vb, "earlier")
         .where(F.size("va") == F.size("vb"))
-        .select("offer_id", "match_id", cosine_expr("va", "vb", "sa", "sb").alias("cosine"))
+        .select("later", "earlier", cosine_expr("va", "vb", "sa", "sb").alias("cosine"))
         .where(~F.isnan("cosine") & (F.col("cosine") >= threshold))
     )
+
+
+def match_semantic_approx(
+    stored_offers: DataFrame,
+    threshold: float = vocab.SIMILARITY_THRESHOLD,
+    bands: int = DEFAULT_BANDS,
+    bits: int = DEFAULT_BITS,
+    seed: int = 17,
+) -> DataFrame:
+    """Approximate ``match_semantic``: same pairs, may miss a few, never a false one."""
+    pairs = self_similarity_pairs_approx(stored_offers, "id", "embedding", threshold, bands, bits, seed)
+    return pairs.select(F.col("later").alias("offer_id"), F.col("earlier").alias("match_id"), "cosine")
