@@ -1,8 +1,8 @@
 """SQL fragments for DuckDB that state the text rules the jobs implement.
 
-They are the building blocks of the reference SQL kept beside each job and
-used by the tests: Python's white-space set, its line breaks, the capture
-inbox selection, strict decoding and the fingerprint.
+They are the building blocks of the SQL statements of results kept beside
+each job and used by the tests: Python's white-space set, its line breaks,
+the capture inbox selection, strict decoding and the fingerprint.
 """
 
 # Python's str.strip()/str.split() white space as a regular-expression class.
