@@ -56,3 +56,20 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = column.buffers()[2]
     every = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return every[offsets[0]: offsets[-1]], offsets - offsets[0]
+
+
+def dealt(shard: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each shard with rows, its share of every column packed as bytes.
+
+    Packing keeps a shuffle of very many small records cheap; ``unpacked`` reverses it.
+    """
+    order = np.argsort(shard, kind="stable")
+    present, cuts = np.unique(shard[order], return_index=True)
+    cuts = [*cuts.tolist(), len(order)]
+    parts = [pa.array([c[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(present.astype(np.int64)), *parts], ["shard", *columns])
+
+
+def unpacked(table: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
+    """The whole columns of a shard."""
+    return [np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()]

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.batches import keyed_texts, map_slices, slices
+from jobsift.llm.batches import dealt, keyed_texts, map_slices, slices, unpacked
 from jobsift.llm.components import connected_components, local_labels
 from jobsift.llm.words import NOT_SPACE, U, hashed_words, mixed
 from jobsift.session import cut, ship_package
@@ -135,18 +135,11 @@ def regions(signed: DataFrame) -> DataFrame:
         seeds = np.frombuffer(b"".join(packed), np.uint64)
         classes, sizes = (np.repeat(batch[c].to_numpy(), count) for c in ("class", "n"))
         shard = (mixed(seeds) % U(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        short = mixed(seeds)[order] >> U(32)
-        columns = [short.astype(np.uint32), classes[order], np.minimum(sizes[order], 2**32 - 1).astype(np.uint32)]
-        full = np.flatnonzero(np.diff(cuts))
-        parts = [pa.array([c[cuts[i]: cuts[i + 1]].tobytes() for i in full], pa.binary()) for c in columns]
-        return pa.RecordBatch.from_arrays([pa.array(full), *parts], ["shard", "seeds", "classes", "sizes"])
+        short = (mixed(seeds) >> U(32)).astype(np.uint32)
+        return dealt(shard, {"seeds": short, "classes": classes, "sizes": np.minimum(sizes, 2**32 - 1).astype(np.uint32)})
 
     def gather(table: pa.Table) -> pa.Table:
-        seeds, classes, sizes = (
-            np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("seeds", np.uint32), ("classes", np.int64), ("sizes", np.uint32))
-        )
+        seeds, classes, sizes = unpacked(table, {"seeds": np.uint32, "classes": np.int64, "sizes": np.uint32})
         order = np.lexsort((classes, sizes, seeds))
         seeds, classes, sizes = seeds[order], classes[order], sizes[order]
         new = np.ones(len(seeds), bool)
@@ -160,8 +153,8 @@ def regions(signed: DataFrame) -> DataFrame:
         pairs = np.unique(np.column_stack([pivots, classes]), axis=0)
         return pa.table({"pivot": pairs[:, 0], "class": pairs[:, 1]})
 
-    dealt = map_slices(signed.select("class", "n", "seeds"), deal, "shard long, seeds binary, classes binary, sizes binary")
-    return dealt.groupBy("shard").applyInArrow(gather, "pivot long, class long").distinct()
+    shares = map_slices(signed.select("class", "n", "seeds"), deal, "shard long, seeds binary, classes binary, sizes binary")
+    return shares.groupBy("shard").applyInArrow(gather, "pivot long, class long").distinct()
 
 
 def region_links(sets: list[np.ndarray], sides: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ class Words(NamedTuple):
 
 
 @lru_cache(maxsize=1)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of_base(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     factors = np.ones((2, length + 1), np.uint64)
     factors[:, 1:] = np.array([[int(BASE)], [pow(int(BASE), -1, 2**64)]], np.uint64)
@@ -59,7 +59,7 @@ def hashed_words(column: pa.Array, is_word: np.ndarray) -> Words:
     starts = np.flatnonzero(inside & (~before | starts_row))
     ends = np.flatnonzero(before & (~inside | starts_row))
     size = 1 << max(16, int(len(data)).bit_length())
-    powers, inverse = _powers(size)
+    powers, inverse = powers_of_base(size)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64)])
     hashes = mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
     return Words(hashes, np.searchsorted(starts, offsets))
