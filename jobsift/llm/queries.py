@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.llm import decontamination, personal_data, pieces, secrets, severity, vectors
+from jobsift.llm import decontamination, lines, passages, personal_data, pieces, secrets, severity, shingles, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,12 +26,27 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return lines.without_repeated_lines(table(spark, folder, "documents"))
+
+
 def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected toxic severity of every document."""
     documents = table(spark, folder, "documents")
     return severity.rate(documents, severity.fit(documents, table(spark, folder, "labels")))
 
 
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of all documents whose word shingles overlap by three quarters."""
+    return shingles.similar_documents(table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    return passages.without_repeats(table(spark, folder, "documents"))
+
+
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary pieces of every document, with a digest of the text decoded from them."""
     return pieces.encode(table(spark, folder, "documents"), pieces.load_vocabulary())
