@@ -12,8 +12,9 @@ removed, overlaps included, judged on the input texts.
 3. Check. Around the anchors of a group every string of ``SPAN`` bytes is compared by
    hash, and those with an earlier document are reported to their own document.
 
-Exact copies of whole texts are found first and removed whole. Null and empty texts stay
-empty. Of rows with the same id each is one document; rows without an id are left out.
+Exact copies of whole texts are found first and removed whole, as is any other row that
+repeats the id of such a copy. Null and empty texts stay empty. Of other rows with the same
+id each is one document; rows without an id are left out.
 Columns other than the id and the text are ignored.
 """
 
@@ -190,19 +191,21 @@ def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     shards = max(1, int((facts.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
     firsts = facts.where(f"size >= {SPAN}").groupBy("hash", "md5", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = cut(facts.join(firsts, ["hash", "md5", "size"]).where("id > first").select("id").distinct())
+    # One plan from here on, so that the texts are shuffled by id once for all joins.
     own = texts.join(copies, "id", "left_anti")
-    found = cut(repeats(own, shared_anchors(own, shards), shards)).groupBy("id").agg(F.collect_list("runs").alias("runs"))
+    found = repeats(own, shared_anchors(own, shards), shards).groupBy("id").agg(F.collect_list("runs").alias("runs"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for text, runs, copied in zip(*(batch[c].to_pylist() for c in ("text", "runs", "copied"))):
-            data = (text or "").encode()
-            gone = [(0, len(data))] if copied else merged(runs or [])
+        for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist()):
+            data, gone = (text or "").encode(), merged(runs or [])
             edges = [0, *(x for run in gone for x in run), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             rows.append((len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest()))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
         return pa.RecordBatch.from_arrays([batch["id"], *(pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds))], [id_column, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    judged = texts.join(found, "id", "left").join(copies.withColumn("copied", F.lit(True)), "id", "left")
-    return map_slices(judged.select("id", "text", "runs", "copied"), run, f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    schema = f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    judged = map_slices(own.join(found, "id", "left").select("id", "text", "runs"), run, schema)
+    size = F.col("size").cast("long")
+    return judged.unionAll(facts.join(copies, "id").select("id", size, size, F.lit(1).cast("long"), F.sha2(F.lit(""), 256)))
