@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from jobsift.session import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
