@@ -84,36 +84,22 @@ def match_line() -> F.Column:
     )
 
 
-def fold_matches(offers: DataFrame, pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fold (offer_id, match_id) pairs into ``match_count`` and ``matches_text``.
+def collect_matches(stored_offers: DataFrame) -> DataFrame:
+    """Each stored offer's earlier exact matches as a count and a quoted text block.
 
-    ``lines`` maps ``match_id`` to its quoted line; every row of ``offers``
-    (column ``id``) gets a result, ``None found in the database.`` when it has
-    no match.
+    Every fingerprint's lines are put in order once, and each offer takes those
+    before itself, so no text is shuffled per pair of offers.
     """
-    folded = (
-        pairs.join(lines, "match_id")
-        .groupBy("offer_id")
-        .agg(F.array_sort(F.collect_list(F.struct("match_id", "line"))).alias("_m"))
-    )
-    return (
-        offers.select("id")
-        .join(folded, offers["id"] == folded["offer_id"], "left")
-        .select(
-            "id",
-            F.coalesce(F.size("_m"), F.lit(0)).cast("long").alias("match_count"),
-            F.when(F.col("_m").isNull(), F.lit(vocab.NO_MATCHES_TEXT))
-            .otherwise(F.array_join(F.transform("_m", lambda m: m["line"]), "\n"))
-            .alias("matches_text"),
-        )
-    )
-
-
-def collect_matches(stored_offers: DataFrame) -> DataFrame:
-    """Each stored offer's earlier exact matches as a count and a quoted text block."""
     ship_package(stored_offers.sparkSession)
-    lines = stored_offers.select(F.col("id").alias("match_id"), match_line().alias("line"))
-    return fold_matches(stored_offers, exact_pairs(stored_offers), lines)
+    stored = stored_fingerprints(stored_offers, "title", "company", "agency", "status", "score").withColumn("line", match_line())
+    groups = stored.groupBy("fp").agg(F.array_sort(F.collect_list(F.struct("id", "line"))).alias("_group"))
+    earlier = stored.select("fp", "id").join(groups, "fp").select("id", F.filter("_group", lambda m: m["id"] < F.col("id")).alias("_earlier"))
+    text = F.array_join(F.transform("_earlier", lambda m: m["line"]), "\n")
+    return stored_offers.select("id").join(earlier, "id", "left").select(
+        "id",
+        F.coalesce(F.size("_earlier"), F.lit(0)).cast("long").alias("match_count"),
+        F.when(F.size("_earlier") > 0, text).otherwise(F.lit(vocab.NO_MATCHES_TEXT)).alias("matches_text"),
+    )
 
 
 def match_exact_new(batch: DataFrame, stored_offers: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jobsift.functions import labels, vocab
 from jobsift.functions import replies as J
@@ -195,12 +194,6 @@ def compose_reports(score_replies: DataFrame) -> DataFrame:
     return latest.where(ok).select("source_file", report.alias("report"))
 
 
-CONTENT_BLOCKS = T.ArrayType(T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("text", T.StringType()),
-]))
-
-
 def draft_letters(requests: DataFrame, stored_offers: DataFrame, letter_replies: DataFrame) -> DataFrame:
     """The letter of each request: the first text block of its latest reply.
 
@@ -211,8 +204,9 @@ def draft_letters(requests: DataFrame, stored_offers: DataFrame, letter_replies:
     latest = latest_replies(letter_replies, "request_id").select(
         "request_id", "content_blocks", F.lit(True).alias("_has")
     )
-    blocks = F.from_json(F.col("content_blocks"), CONTENT_BLOCKS)
-    first_text = F.try_element_at(F.filter(blocks, lambda b: b["type"] == "text"), F.lit(1))
+    # Blocks that aren't objects have no type; a body that isn't a list has no blocks.
+    blocks = F.try_variant_get(J.parse_body("content_blocks"), "$", "array<variant>")
+    first_text = F.try_element_at(F.filter(blocks, lambda b: F.try_variant_get(b, "$.type", "string") == "text"), F.lit(1))
     joined = (
         requests.join(ids, requests["offer_id"] == ids["_offer"], "left")
         .join(latest, "request_id", "left")
@@ -226,6 +220,6 @@ def draft_letters(requests: DataFrame, stored_offers: DataFrame, letter_replies:
     )
     return joined.withColumn("error", error).select(
         "request_id", "offer_id", "language",
-        F.when(F.col("error").isNull(), F.col("_block.text")).alias("letter"),
+        F.when(F.col("error").isNull(), F.try_variant_get("_block", "$.text", "string")).alias("letter"),
         "error",
     )

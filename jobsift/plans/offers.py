@@ -158,17 +158,23 @@ def render_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, base: str, out: str | None = None, single_file: bool = False) -> DataFrame:
-    """Write the CSV export of the current offers and return it as read back,
-    with the 1-based position of each row."""
-    target = out or work_path(spark, "export_csv")
-    exports.write_csv(current_offers(tables(spark, base)), target, single_file)
-    back = exports.read_csv(spark, target).withColumns({
-        "id": F.col("id").cast("long"),
-        "priority": F.col("priority").cast("int"),
-        "score": F.col("score").cast("int"),
-        "action": F.coalesce(F.col("action"), F.lit("")),
-    })
-    return with_position(back, F.col("id").asc()).select("position", *exports.CSV_COLUMNS)
+    """Write the CSV export of the current offers and return its rows with their
+    1-based position, values as stored. ``single_file`` gives one file instead of parts."""
+    current = current_offers(tables(spark, base))
+    exports.write_csv(current, out or work_path(spark, "export_csv"), single_file)
+    return with_position(exports.csv_rows(current), F.col("id").asc()).select("position", *exports.CSV_COLUMNS)
+
+
+def status_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid status change of each offer in time order, with the status it replaced."""
+    t = tables(spark, base)
+    return status.history(t.stored_offers, t.status_changes)
+
+
+def application_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per recommended action and priority, how many offers ever reached each status."""
+    t = tables(spark, base)
+    return status.funnel(t.stored_offers, t.status_changes)
 
 
 def export_brief(

@@ -12,7 +12,7 @@ blank line, 80 ``=`` and a blank line. No matching offer writes no file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import labels
@@ -33,36 +33,29 @@ def csv_rows(view: DataFrame) -> DataFrame:
     return view.select(*cols, F.coalesce(labels.action("score"), F.lit("")).alias("action"))
 
 
-def write_csv(view: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the offers CSV (ordered by id) to the folder ``path``."""
-    rows = csv_rows(view)
-    ordered = rows.orderBy("id").coalesce(1) if single_file else rows.orderBy("id")
-    header = [BOM + CSV_COLUMNS[0], *CSV_COLUMNS[1:]]
-    (
-        ordered.toDF(*header)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("lineSep", "\r\n")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+def csv_field(c: str) -> Column:
+    """A value as a CSV field, quoted only where it must be."""
+    value = F.coalesce(F.col(c).cast("string"), F.lit(""))
+    return F.when(value.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
 
 
-def read_csv(spark, path: str) -> DataFrame:
-    """Read an exported CSV folder back with the exported column names."""
-    raw = (
-        spark.read.option("header", True).option("quote", '"').option("escape", '"')
-        .option("multiLine", True).option("encoding", "UTF-8")
-        .schema(", ".join(f"`{BOM + c if i == 0 else c}` string" for i, c in enumerate(CSV_COLUMNS)))
-        .csv(path)
-    )
-    return raw.toDF(*CSV_COLUMNS)
+def write_csv(view: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the offers CSV (ordered by id) to the folder ``path``.
+
+    The lines are put together here and written as text, because Spark's CSV writer
+    would turn every line break inside a field into the one that ends the lines.
+    """
+    header = BOM + ",".join(CSV_COLUMNS)
+    rows = csv_rows(view)
+    if rows.isEmpty():
+        lines = view.sparkSession.createDataFrame([(header,)], "value string").coalesce(1)
+    else:
+        ordered = rows.repartition(1).sortWithinPartitions("id") if single_file else rows.orderBy("id")
+        line = F.concat_ws(",", *map(csv_field, CSV_COLUMNS))
+        # Every file starts with the header: the first row of a partition has no low bits.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        lines = ordered.select(F.when(first, F.concat(F.lit(header + "\r\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode("overwrite").option("encoding", "UTF-8").option("lineSep", "\r\n").text(path)
 
 
 def write_brief(blocks: DataFrame, path: str) -> bool:
@@ -77,8 +70,7 @@ def write_brief(blocks: DataFrame, path: str) -> bool:
     sep_before = BRIEF_SEPARATOR[1:]
     text = F.when(F.col("position") == 1, F.col("block")).otherwise(F.concat(F.lit(sep_before), F.col("block")))
     (
-        blocks.orderBy("position").select(text.alias("value"))
-        .coalesce(1)
+        blocks.repartition(1).sortWithinPartitions("position").select(text.alias("value"))
         .write.mode("overwrite").option("encoding", "UTF-8").text(path)
     )
     return True

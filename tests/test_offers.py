@@ -62,7 +62,7 @@ def test_report_text(spark):
 def test_csv_export_bytes(spark, scratch):
     view = offers_df(spark).withColumn("source_file", F.col("title"))
     exports.write_csv(view, scratch, single_file=True)
-    (part,) = glob.glob(os.path.join(scratch, "part-*.csv"))
+    (part,) = glob.glob(os.path.join(scratch, "part-*"))
     data = open(part, "rb").read().decode("utf-8")
     assert data.startswith("﻿id,title,company,agency,location,url,work_mode,salary,priority,score,status,captured_at,source_file,action\r\n")
     lines = data.split("\r\n")
@@ -73,7 +73,7 @@ def test_csv_export_bytes(spark, scratch):
 
 def test_csv_export_of_empty_table_has_header(spark, scratch):
     exports.write_csv(offers_df(spark).where("id < 0").withColumn("source_file", F.col("title")), scratch, single_file=True)
-    (part,) = glob.glob(os.path.join(scratch, "part-*.csv"))
+    (part,) = glob.glob(os.path.join(scratch, "part-*"))
     assert open(part, "rb").read().decode("utf-8").startswith("﻿id,title")
     assert len(open(part, "rb").read().decode("utf-8").strip().split("\r\n")) == 1
 
