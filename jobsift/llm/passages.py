@@ -11,6 +11,10 @@ removed, overlaps included, judged on the input texts.
    brings together the suffixes that start with the same anchor.
 3. Check. Around the anchors of a group every string of ``SPAN`` bytes is compared by
    hash, and those with an earlier document are reported to their own document.
+4. Common anchors. A passage of very many documents would fill one group, so anchors
+   with more than ``COMMON`` occurrences skip steps 2 and 3. Each slice of texts finds
+   the smallest id of every string around them, and only the strings of that document
+   are sent on, dealt by the hash of the whole string. No task holds all occurrences.
 
 Exact copies of whole texts are found first and removed whole, as is any other row that
 repeats the id of such a copy. Null and empty texts stay empty. Of other rows with the same
@@ -38,6 +42,7 @@ REACH = SPAN - ANCHOR  # an anchor lies up to so many bytes from the start of it
 CONTEXT = SPAN + REACH
 SHARD_BYTES = 8 << 20
 CHECKED_TOGETHER = 50_000
+COMMON = 50_000
 BYTE_VALUES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64) | U(1)
 
 
@@ -72,12 +77,30 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return chosen, hashes[chosen]
 
 
-def shared_anchors(texts: DataFrame, shards: int) -> DataFrame:
-    """``id`` and ``anchor`` of anchors that occur in several documents."""
+def common_anchors(texts: DataFrame, limit: int) -> np.ndarray:
+    """Hashes of the anchors with more than ``limit`` occurrences.
+
+    Those that a slice has once aren't counted there, so a count may fall short by the
+    number of slices. The list has at most one entry for each ``limit`` anchors.
+    """
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, n = np.unique(anchors(*utf8_bytes(batch["text"]))[1], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], ["anchor", "n"])
+
+    counts = map_slices(texts.select("text"), count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.array([r.anchor for r in counts.where(F.col("n") > limit).select("anchor").collect()], np.int64).view(np.uint64)
+
+
+def shared_anchors(texts: DataFrame, common: np.ndarray, shards: int) -> DataFrame:
+    """``id`` and ``anchor`` of anchors that occur in several documents and aren't ``common``."""
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = utf8_bytes(batch["text"])
         position, hashes = anchors(data, offsets)
+        if len(common):
+            rare = ~np.isin(hashes, common)
+            position, hashes = position[rare], hashes[rare]
         ids = batch["id"].to_numpy()[np.searchsorted(offsets, position, "right") - 1]
         return dealt((hashes % U(shards)).astype(np.int64), {"anchors": (hashes >> U(8)).astype(np.uint32), "ids": ids})
 
@@ -119,6 +142,69 @@ def repeated_strings(contexts: np.ndarray, before: np.ndarray, after: np.ndarray
     return first, last
 
 
+def packed(runs: np.ndarray) -> pa.Table:
+    """Rows of document, start and end as one row for each document."""
+    runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
+    owners, cuts = np.unique(runs[:, 0], return_index=True)
+    cuts = [*cuts.tolist(), len(runs)]
+    return pa.table({"id": owners, "runs": pa.array([runs[a:b, 1:].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+
+def after_first(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether a smaller id has the same key."""
+    order = np.lexsort((ids, keys))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    later = np.empty(len(keys), bool)
+    later[order] = ids[order] > ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return later
+
+
+def firsts_of_slices(texts: DataFrame, common: np.ndarray, shards: int) -> DataFrame:
+    """The strings around common anchors, dealt by their own hash.
+
+    Of each string a slice sends only the places in its first document. Later documents
+    of the slice are known to repeat it: their runs go to shards from ``shards`` on,
+    dealt by document, with the end of the run in place of the hash.
+    """
+
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = utf8_bytes(batch["text"])
+        position, hashes = anchors(data, offsets)
+        position = position[np.isin(hashes, common)]
+        row = np.searchsorted(offsets, position, "right") - 1
+        begin, end = np.maximum(position - REACH, offsets[row]), np.minimum(position, offsets[row + 1] - SPAN) + 1
+        around = np.cumsum(np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1))
+        start = np.flatnonzero(around > 0)
+        keys = string_hashes(data, SPAN)[start] if len(start) else np.zeros(0, np.uint64)
+        row = np.searchsorted(offsets, start, "right") - 1
+        ids, places = batch["id"].to_numpy()[row], start - offsets[row]
+        later = after_first(keys, ids)
+        known = np.flatnonzero(later)
+        opens, closes = known[np.diff(start[known], prepend=-2) != 1], known[np.diff(start[known], append=len(data) + 2) != 1]
+        first = ~later
+        shard = np.concatenate([(keys[first] % U(shards)).astype(np.int64), shards + ids[opens] % shards])
+        return dealt(shard, {
+            "keys": np.concatenate([keys[first], (places[closes] + SPAN).astype(np.uint64)]),
+            "ids": np.concatenate([ids[first], ids[opens]]), "places": np.concatenate([places[first], places[opens]]).astype(np.int32),
+        })
+
+    return map_slices(texts, deal, "shard long, keys binary, ids binary, places binary")
+
+
+def common_repeats(texts: DataFrame, common: np.ndarray, shards: int) -> DataFrame:
+    """``id`` and ``runs`` of what earlier documents have too, around common anchors."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys, ids, places = unpacked(table, {"keys": np.uint64, "ids": np.int64, "places": np.int32})
+        if table["shard"][0].as_py() >= shards:
+            return packed(np.column_stack([ids, places, keys.astype(np.int64)]))
+        later = after_first(keys, ids)
+        return packed(np.column_stack([ids[later], places[later], places[later] + SPAN]))
+
+    return firsts_of_slices(texts, common, shards).groupBy("shard").applyInArrow(compare, "id long, runs binary")
+
+
 def repeats(texts: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
     """``id`` and ``runs`` (packed start and end bytes) of what earlier documents have too."""
     wanted = shared.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
@@ -158,11 +244,7 @@ def repeats(texts: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
             start = places[o][hit] - REACH
             out.append(np.column_stack([ids[o][hit], start + first[hit], start + last[hit] + SPAN]))
             at = until
-        runs = np.concatenate(out)
-        runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
-        owners, cuts = np.unique(runs[:, 0], return_index=True)
-        cuts = [*cuts.tolist(), len(runs)]
-        return pa.table({"id": owners, "runs": pa.array([runs[a:b, 1:].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+        return packed(np.concatenate(out))
 
     sent = map_slices(
         texts.join(wanted, "id"), deal,
@@ -191,9 +273,13 @@ def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     shards = max(1, int((facts.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
     firsts = facts.where(f"size >= {SPAN}").groupBy("hash", "md5", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = cut(facts.join(firsts, ["hash", "md5", "size"]).where("id > first").select("id").distinct())
+    common = common_anchors(texts, COMMON)
     # One plan from here on, so that the texts are shuffled by id once for all joins.
     own = texts.join(copies, "id", "left_anti")
-    found = repeats(own, shared_anchors(own, shards), shards).groupBy("id").agg(F.collect_list("runs").alias("runs"))
+    found = repeats(own, shared_anchors(own, common, shards), shards)
+    if len(common):
+        found = found.unionAll(common_repeats(own, common, shards))
+    found = found.groupBy("id").agg(F.collect_list("runs").alias("runs"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
