@@ -24,8 +24,6 @@ Columns other than the id and the text are ignored.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -266,7 +264,10 @@ def merged(runs: list[bytes]) -> list[tuple[int, int]]:
 
 
 def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` (separate removed runs) and ``kept_sha256``."""
+    """Per document: id, ``removed`` (separate runs in order, as start and end byte) and ``kept``, the bytes that stay.
+
+    A run may end inside a character, so ``kept`` is binary.
+    """
     texts = keyed_texts(df, id_column, text_column).where("id is not null")
     ship_package(df.sparkSession)
     facts = cut(texts.select("id", F.xxhash64("text").alias("hash"), F.md5("text").alias("md5"), F.octet_length("text").alias("size")))
@@ -282,16 +283,25 @@ def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     found = found.groupBy("id").agg(F.collect_list("runs").alias("runs"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
+        removed, kept = [], []
         for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist()):
             data, gone = (text or "").encode(), merged(runs or [])
             edges = [0, *(x for run in gone for x in run), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest()))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-        return pa.RecordBatch.from_arrays([batch["id"], *(pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds))], [id_column, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            removed.append([{"start": a, "end": b} for a, b in gone])
+            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        return pa.RecordBatch.from_arrays([batch["id"], pa.array(removed, spans), pa.array(kept, pa.binary())], [id_column, "removed", "kept"])
 
-    schema = f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    schema = f"`{id_column}` long, removed array<struct<start: int, end: int>>, kept binary"
     judged = map_slices(own.join(found, "id", "left").select("id", "text", "runs"), run, schema)
-    size = F.col("size").cast("long")
-    return judged.unionAll(facts.join(copies, "id").select("id", size, size, F.lit(1).cast("long"), F.sha2(F.lit(""), 256)))
+    whole = F.filter(F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end"))), lambda run: run["end"] > 0)
+    return judged.unionAll(facts.join(copies, "id").select("id", whole, F.lit(b"")))
+
+
+def summary(cleaned: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Per result of ``without_repeats``: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return cleaned.select(
+        F.col(f"`{id_column}`"), (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -43,8 +43,8 @@ def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without the passages that earlier ones have."""
-    return passages.without_repeats(table(spark, folder, "documents"))
+    """How much is left of every document without the passages that earlier ones have."""
+    return passages.summary(passages.without_repeats(table(spark, folder, "documents")))
 
 
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
