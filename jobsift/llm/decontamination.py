@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.batches import keyed_texts, map_slices
 from jobsift.llm.words import ALPHANUMERIC, hashed_words
+from jobsift.session import cut
 
 WINDOW = 13
 SHARE = 20
@@ -118,13 +119,13 @@ def search(texts: DataFrame, test: TestItems) -> DataFrame:
         pairs = np.unique(np.column_stack([np.searchsorted(first, at, "right") - 1, test.item[window]]), axis=0)
         item_cuts = pa.array(np.searchsorted(pairs[:, 0], np.arange(len(rows) + 1)).astype(np.int32))
         columns = [
-            batch["id"], pa.array(sizes),
+            batch["row"], batch["id"], pa.array(sizes),
             pa.ListArray.from_arrays(cuts, pa.array(starts - first[owner])), pa.ListArray.from_arrays(cuts, pa.array(ends - first[owner])),
             pa.ListArray.from_arrays(item_cuts, pa.array([str(test.ids[i]) for i in pairs[:, 1]], pa.string())),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["id", "n_words", "starts", "ends", "items"])
+        return pa.RecordBatch.from_arrays(columns, ["row", "id", "n_words", "starts", "ends", "items"])
 
-    return map_slices(texts, run, "id long, n_words long, starts array<long>, ends array<long>, items array<string>")
+    return map_slices(texts, run, "row long, id long, n_words long, starts array<long>, ends array<long>, items array<string>")
 
 
 def covered(starts: list[int], ends: list[int]) -> int:
@@ -141,17 +142,19 @@ def contamination(
     item_column: str = "item_id", item_text_column: str = "text", block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per document: id, n_words, n_hit, n_items, items_sha256 and contaminated."""
-    texts = keyed_texts(df, id_column, text_column)
+    texts = keyed_texts(df, id_column, text_column).withColumn("row", F.monotonically_increasing_id())
     items = benchmark.select(F.col(f"`{item_column}`").alias("item"), F.coalesce(f"`{item_text_column}`", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
+    if blocks > 1:  # every block must see the same row numbers
+        texts = cut(texts)
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
         hits = search(texts, TestItems([r.item for r in rows], [r.text for r in rows]))
         found = hits if found is None else found.unionAll(hits)
     if blocks > 1:
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), *[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")])
+        found = found.groupBy("row").agg(F.max("id").alias("id"), F.max("n_words").alias("n_words"), *[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = batch.to_pylist()
