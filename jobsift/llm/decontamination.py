@@ -5,6 +5,7 @@ array that orders all positions by the words that follow them. The order comes f
 ranks of 1, 2, 4 and 8 words, each made of two ranks of half as many. Every window of
 a test item is then looked up in each shard by binary search, which gives all places
 where it occurs verbatim. A window has ``WINDOW`` words; a shorter item is one window.
+Windows that follow each other in both texts are one match, which so has its full length.
 
 A document is contaminated if words inside such places make up at least 1 / ``SHARE``
 of its words. Null and empty texts have no words and are never contaminated; items
@@ -30,6 +31,7 @@ WINDOW = 13
 SHARE = 20
 # Test items are searched in blocks of about this much text, one pass over the documents each.
 BLOCK_BYTES = 16 << 20
+MATCHES = "array<struct<start: long, length: long, item: string, item_start: long>>"
 
 
 def found_at(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -59,6 +61,7 @@ class TestItems:
         windows = np.where(sizes > 0, sizes - lengths + 1, 0)
         self.item = np.repeat(np.arange(len(ids)), windows)
         begins = np.concatenate([[0], np.cumsum(windows)])[:-1]
+        self.begin = words.bounds[:-1]
         self.start = words.bounds[self.item] + np.arange(len(self.item)) - begins[self.item]
         self.length = lengths[self.item]
 
@@ -99,49 +102,58 @@ def occurrences(shard: np.ndarray, test: TestItems) -> tuple[np.ndarray, np.ndar
     return np.concatenate(positions), np.concatenate(windows)
 
 
+def longest(at: np.ndarray, window: np.ndarray, test: TestItems) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start in the shard, length, item and start in the item of every match that can't be extended."""
+    item, offset = test.item[window], at - test.start[window]
+    order = np.lexsort((at, offset, item))
+    at, window, item, offset = at[order], window[order], item[order], offset[order]
+    breaks = (np.diff(at) != 1) | (np.diff(item) != 0) | (np.diff(offset) != 0)
+    opens = np.flatnonzero(np.concatenate([[True], breaks])[: len(at)])
+    closes = np.append(opens[1:], len(at))[: len(opens)] - 1
+    return at[opens], at[closes] + test.length[window[closes]] - at[opens], item[opens], test.start[window[opens]] - test.begin[item[opens]]
+
+
 def search(texts: DataFrame, test: TestItems) -> DataFrame:
-    """Per document its number of words, the runs of words inside found windows, and the items found."""
+    """Per document its number of words and its ``MATCHES`` with the items."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = hashed_words(batch["text"], ALPHANUMERIC)
         rows = np.arange(batch.num_rows)
-        sizes = np.diff(words.bounds)
         shard = np.insert(words.hashes, words.bounds[1:], 0)  # a separator ends each document
         first = words.bounds[:-1] + rows
         at, window = occurrences(shard, test) if len(words.hashes) else (np.zeros(0, np.int64),) * 2
-        depth = np.zeros(len(shard) + 1, np.int64)
-        np.add.at(depth, at, 1)
-        np.add.at(depth, at + test.length[window], -1)
-        hit = np.concatenate([[False], np.cumsum(depth)[:-1] > 0, [False]])
-        starts, ends = np.flatnonzero(~hit[:-1] & hit[1:]), np.flatnonzero(hit[:-1] & ~hit[1:])
-        owner = np.searchsorted(first, starts, "right") - 1
+        start, length, item, item_start = longest(at, window, test)
+        order = np.lexsort((item, length, start))
+        start, length, item, item_start = start[order], length[order], item[order], item_start[order]
+        owner = np.searchsorted(first, start, "right") - 1
         cuts = pa.array(np.searchsorted(owner, np.arange(len(rows) + 1)).astype(np.int32))
-        pairs = np.unique(np.column_stack([np.searchsorted(first, at, "right") - 1, test.item[window]]), axis=0)
-        item_cuts = pa.array(np.searchsorted(pairs[:, 0], np.arange(len(rows) + 1)).astype(np.int32))
-        columns = [
-            batch["row"], batch["id"], pa.array(sizes),
-            pa.ListArray.from_arrays(cuts, pa.array(starts - first[owner])), pa.ListArray.from_arrays(cuts, pa.array(ends - first[owner])),
-            pa.ListArray.from_arrays(item_cuts, pa.array([str(test.ids[i]) for i in pairs[:, 1]], pa.string())),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["row", "id", "n_words", "starts", "ends", "items"])
+        names = pa.array([str(test.ids[i]) for i in item], pa.string())
+        found = pa.StructArray.from_arrays([pa.array(start - first[owner]), pa.array(length), names, pa.array(item_start)], ["start", "length", "item", "item_start"])
+        columns = [batch["row"], batch["id"], pa.array(np.diff(words.bounds)), pa.ListArray.from_arrays(cuts, found)]
+        return pa.RecordBatch.from_arrays(columns, ["row", "id", "n_words", "matches"])
 
-    return map_slices(texts, run, "row long, id long, n_words long, starts array<long>, ends array<long>, items array<string>")
+    return map_slices(texts, run, f"row long, id long, n_words long, matches {MATCHES}")
 
 
-def covered(starts: list[int], ends: list[int]) -> int:
-    """The length of the union of runs."""
+def covered(matches: list[dict]) -> int:
+    """The number of words inside matches, which are in order of their start."""
     total, free = 0, 0
-    for start, end in sorted(zip(starts, ends)):
+    for match in matches:
+        start, end = match["start"], match["start"] + match["length"]
         total += max(0, end - max(start, free))
         free = max(free, end)
     return total
 
 
-def contamination(
+def benchmark_matches(
     df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     item_column: str = "item_id", item_text_column: str = "text", block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Per document: id, n_words, n_hit, n_items, items_sha256 and contaminated."""
+    """Per document: id, ``n_words`` and ``matches``, the longest verbatim matches with test items.
+
+    A match has at least ``WINDOW`` words or is a whole shorter item. Its start in the
+    document and in the item and its length are counted in words.
+    """
     texts = keyed_texts(df, id_column, text_column).withColumn("row", F.monotonically_increasing_id())
     items = benchmark.select(F.col(f"`{item_column}`").alias("item"), F.coalesce(f"`{item_text_column}`", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -154,17 +166,26 @@ def contamination(
         hits = search(texts, TestItems([r.item for r in rows], [r.text for r in rows]))
         found = hits if found is None else found.unionAll(hits)
     if blocks > 1:
-        found = found.groupBy("row").agg(F.max("id").alias("id"), F.max("n_words").alias("n_words"), *[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")])
+        found = found.groupBy("row").agg(F.max("id").alias("id"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
+    return found.select(F.col("id").alias(id_column), "n_words", "matches")
+
+
+def contamination(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options: str | int) -> DataFrame:
+    """Per document: id, n_words, n_hit, n_items, items_sha256 and contaminated.
+
+    ``options`` are those of ``benchmark_matches``.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = batch.to_pylist()
-        n_hit = [covered(r["starts"], r["ends"]) for r in rows]
-        names = [sorted(set(r["items"])) for r in rows]
+        n_hit = [covered(r["matches"]) for r in rows]
+        names = [sorted({match["item"] for match in r["matches"]}) for r in rows]
         columns = [
-            batch["id"], batch["n_words"], pa.array(n_hit, pa.int64()), pa.array([len(n) for n in names], pa.int64()),
+            batch[id_column], batch["n_words"], pa.array(n_hit, pa.int64()), pa.array([len(n) for n in names], pa.int64()),
             pa.array([hashlib.sha256(",".join(n).encode()).hexdigest() for n in names], pa.string()),
             pa.array([h > 0 and SHARE * h >= r["n_words"] for h, r in zip(n_hit, rows)], pa.bool_()),
         ]
         return pa.RecordBatch.from_arrays(columns, [id_column, "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
 
+    found = benchmark_matches(df, benchmark, id_column, **options)
     return map_slices(found, run, f"`{id_column}` long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
