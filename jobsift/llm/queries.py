@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobsift.llm import decontamination, lines, passages, personal_data, pieces, secrets, severity, shingles, vectors
+from jobsift.llm import decontamination, layout, lines, passages, personal_data, pieces, secrets, severity, shingles, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +56,9 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.report(table(spark, folder, "documents"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards with equally many rows, along a curve through source, language and length."""
+    placed = layout.shards_of(table(spark, folder, "documents"), ["source", "lang", "n_chars"], 16)
+    return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
