@@ -30,13 +30,13 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
         yield batch.slice(start, step)
 
 
-def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | T.StructType) -> DataFrame:
-    """Apply ``function`` to every slice of ``df`` inside the tasks."""
+def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | T.StructType, limit: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``function`` to every slice of ``df``, of about ``limit`` bytes, inside the tasks."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit):
                 yield function(part)
 
     return df.mapInArrow(run, schema)

@@ -18,6 +18,7 @@ any length are taken whole.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from jobsift.llm.words import U, mixed
 MIN_WORDS = 12
 # Periods below this are found by direct comparison.
 SHORT = 31
+# Texts handled at once; few enough for their arrays to stay in the processor's cache.
+SLICE_BYTES = 256 << 10
 FACTOR = U(0x9E3779B97F4A7C15)
 # Hashes modulo 2**64 alone would confuse some very regular texts; a prime beside it doesn't.
 PRIME = U(2**31 - 1)
@@ -113,7 +116,8 @@ def minimizers(hashes: np.ndarray, allowed: np.ndarray, width: int) -> np.ndarra
         later = value[step:] < value[:-step]
         value, place = np.where(later, value[step:], value[:-step]), np.where(later, place[step:], place[:-step])
         reach += step
-    place = np.unique(place)
+    # Windows further on never have an earlier minimizer.
+    place = place[np.flatnonzero(np.diff(place, prepend=-1))]
     return place[allowed[place]]
 
 
@@ -140,21 +144,25 @@ def meeting_places(text: Sequence, runs: np.ndarray, low: int, high: int, reach:
 
 
 def find_runs(words: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """All runs (start, end, period) in order. ``row`` tells the text of each word; texts are parted by a word of their own."""
+    """All runs (start, end, period) in order.
+
+    ``row`` tells the text of each word. Longer texts come first, and each text ends with a
+    word of its own, so that no run goes on into the next.
+    """
     text = Sequence(words)
     runs = short_runs(words)
     lengths = np.bincount(row)
     reach = (SHORT + 1) // 2
-    while 2 * (2 * reach - 1) <= lengths.max(initial=0):
+    while 2 * (2 * reach - 1) < lengths.max(initial=0):
         low, high = 2 * reach - 1, 4 * reach - 1
+        # Only texts of two periods or more matter from here on.
+        n = lengths[lengths > 2 * low].sum()
         # Groups of ``reach`` words that don't lie in a run of at most a third of that period.
         dense = runs[(runs[:, 2] * 3 <= reach) & (runs[:, 1] - runs[:, 0] >= reach)]
-        depth = np.zeros(len(words) + 1, np.int64)
-        np.add.at(depth, dense[:, 0], 1)
-        np.add.at(depth, dense[:, 1] - reach + 1, -1)
-        starts = np.arange(len(words) - reach + 1)
-        allowed = (np.cumsum(depth)[: len(starts)] == 0) & (lengths[row[: len(starts)]] >= 2 * low)
-        hashes = mixed((text.sums[starts + reach] - text.sums[starts]) * text.powers[len(words) - starts])
+        dense = dense[dense[:, 1] <= n]
+        depth = np.bincount(dense[:, 0], minlength=n + 1) - np.bincount(dense[:, 1] - reach + 1, minlength=n + 1)
+        allowed = np.cumsum(depth)[: n - reach + 1] == 0
+        hashes = mixed((text.sums[reach: n + 1] - text.sums[: n - reach + 1]) * text.powers[n - reach:: -1])
         place = minimizers(hashes, allowed, reach)
         place = place[np.lexsort((place, hashes[place], row[place]))]
         at, period = meeting_places(text, runs, low, high, reach)
@@ -176,18 +184,15 @@ def find_runs(words: np.ndarray, row: np.ndarray) -> np.ndarray:
 
 def repeated(runs: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` words come after the first turn of some run."""
-    depth = np.zeros(n + 1, np.int64)
-    np.add.at(depth, runs[:, 0] + runs[:, 2], 1)
-    np.add.at(depth, runs[:, 1], -1)
-    return np.cumsum(depth[:-1]) > 0
+    return np.cumsum(np.bincount(runs[:, 0] + runs[:, 2], minlength=n) - np.bincount(runs[:, 1], minlength=n)) > 0
 
 
 def collapse_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Runs and collapsed text of every row."""
     texts = [(t or "").encode().split() for t in batch["text"].to_pylist()]
-    known: dict[bytes, int] = {}
-    # Each text ends with a number that no word has, so that no run goes on into the next.
-    numbers = [known.setdefault(w, len(known)) for words in texts for w in words]
+    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+    texts = [texts[i] for i in order]
+    known = dict(zip(dict.fromkeys(chain.from_iterable(texts)), count()))
     lengths = np.array([len(words) for words in texts], np.int64)
     row = np.repeat(np.arange(len(texts)), lengths + 1)
     ends = np.cumsum(lengths + 1) - 1
@@ -195,7 +200,7 @@ def collapse_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     sequence[ends] = len(known) + np.arange(len(texts))
     inside = np.ones(len(row), bool)
     inside[ends] = False
-    sequence[inside] = numbers
+    sequence[inside] = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, inside.sum())
     runs = find_runs(sequence, row)
     gone = repeated(runs, len(row))
     begins = ends - lengths
@@ -208,13 +213,13 @@ def collapse_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     structs = pa.StructArray.from_arrays(
         [pa.array(runs[:, 0] - begins[owner]), pa.array(runs[:, 1] - runs[:, 0]), pa.array(runs[:, 2])], ["start", "length", "period"])
     bounds = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32))
-    return pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(bounds, structs), pa.array(collapsed, pa.string())], ["id", "runs", "collapsed"])
+    return pa.RecordBatch.from_arrays([batch["id"].take(pa.array(order, pa.int64())), pa.ListArray.from_arrays(bounds, structs), pa.array(collapsed, pa.string())], ["id", "runs", "collapsed"])
 
 
 def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row ``id``, its ``runs`` (start, length and period in words) and its words with one turn of each run, ``collapsed``."""
     return map_slices(keyed_texts(df, id_column, text_column), collapse_batch,
-                      "id long, runs array<struct<start:long,length:long,period:long>>, collapsed string")
+                      "id long, runs array<struct<start:long,length:long,period:long>>, collapsed string", SLICE_BYTES)
 
 
 def summary(found: DataFrame) -> DataFrame:
