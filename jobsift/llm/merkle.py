@@ -59,13 +59,17 @@ def grown(nodes: DataFrame, made: int, top: bool) -> tuple[list[DataFrame], Data
     """
     largest = nodes.agg(F.max("members")).first()[0] or 0
     links, roots = [], [nodes.where("members = 1")]
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while largest > 1:
         made += 1
         runs = cut(
             nodes.where("members > 1").groupBy("tree", F.floor(F.col("at") / WIDTH).alias("at"))
             .agg(F.array_sort(F.collect_list(F.struct("at", "id", "digest"))).alias("below"), F.max("members").alias("members"))
             .withColumn("up", F.floor(F.col("below")[0]["id"] / ROUNDS) * ROUNDS + made)
+            .coalesce(partitions)
         )
+        # Each level has a third of the nodes of the last one, and needs as many fewer partitions.
+        partitions = max(1, partitions // WIDTH)
 
         def packed(start: Column | int, length: Column | int) -> Column:
             return F.aggregate(F.slice("below.digest", start, length), F.lit(b""), lambda all_, one: F.concat(all_, one))
@@ -87,9 +91,11 @@ def paths_to_root(links: DataFrame, root: int, rounds: int) -> DataFrame:
     while distance < rounds:
         ways = cut(ways)
         # A node that lies ``distance`` above another was made at least so many rounds later.
-        further = ways.where(F.col("id") % ROUNDS > distance).select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("path").alias("rest"))
-        moved = ways.where(F.col("up") != root).join(further, "up").select("id", F.col("next").alias("up"), F.concat("path", "rest").alias("path"))
-        ways = ways.where(F.col("up") == root).unionAll(moved)
+        further = ways.where(F.col("id") % ROUNDS > distance).select(F.col("id").alias("goal"), F.col("up").alias("next"), F.col("path").alias("rest"))
+        # Nodes that reached the root keep keys of their own, so that they don't gather in one task.
+        goal = F.when(F.col("up") == root, -F.col("id")).otherwise(F.col("up"))
+        ways = ways.withColumn("goal", goal).join(further, "goal", "left").select(
+            "id", F.coalesce("next", "up").alias("up"), F.coalesce(F.concat("path", "rest"), "path").alias("path"))
         distance *= 2
     return ways.select("id", "path")
 
