@@ -21,8 +21,8 @@ _BIG = 1 << 30
 
 
 def _marker_pos(content: Column) -> Column:
-    """1-based position of the first description marker after offset 0, else 0."""
-    return F.locate(vocab.DESCRIPTION_MARKER, content, 2)
+    """1-based position of the first description marker, else 0."""
+    return F.locate(vocab.DESCRIPTION_MARKER, content)
 
 
 def description_of(content: Column | str) -> Column:

@@ -35,8 +35,8 @@ inbox AS (
   ) WHERE rn = 1
 )"""
 
-# Marker position (1-based in content) of the first LF DESCRIPTION: after offset 0.
-MARKER_POS = "(CASE WHEN strpos(substr(content, 2), chr(10) || 'DESCRIPTION:') > 0 THEN strpos(substr(content, 2), chr(10) || 'DESCRIPTION:') + 1 ELSE 0 END)"
+# Marker position (1-based in content) of the first LF DESCRIPTION:, 0 if there is none.
+MARKER_POS = "strpos(content, chr(10) || 'DESCRIPTION:')"
 
 DESCRIPTION = f"(CASE WHEN {MARKER_POS} > 0 THEN {strip(f'substr(content, {MARKER_POS} + 13)')} ELSE '' END)"
 

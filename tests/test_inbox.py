@@ -93,3 +93,9 @@ def test_ids_do_not_depend_on_partitioning(spark):
     by_name = dict(results[0])
     ordered = sorted(names, key=lambda n: n.encode())
     assert [by_name[n] for n in ordered] == list(range(42, 42 + len(names)))
+
+
+def test_marker_at_the_very_start(spark):
+    # A made-up capture without header lines.
+    rows = spark.createDataFrame([("\nDESCRIPTION:\nbody",), ("DESCRIPTION:\nbody",)], "content string")
+    assert [(r.title, r.description) for r in parse_capture(rows).collect()] == [("", "body"), ("", "")]
