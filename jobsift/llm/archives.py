@@ -10,7 +10,8 @@ the others are revisits that name it.
 
 A null or empty archive has no records. A record cut off by the end of its archive
 keeps the bytes that are there and is marked truncated; a header line that can't be
-read ends its archive. Repeated archive ids are not allowed.
+read ends its archive. Archives that repeat an id are told apart by their content, which
+is part of every record identifier too; archives without an id keep all their payloads.
 """
 
 from __future__ import annotations
@@ -124,18 +125,18 @@ def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def payload_facts(archives: DataFrame) -> DataFrame:
-    """Archive id, offset, payload digest and size of each record that may be a response."""
+    """Archive id, hash of the archive, offset, payload digest and size of each record that may be a response."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [
-            (archive, r.offset, hashlib.sha1(r.payload).digest(), len(r.payload))
-            for archive, content in zip(batch["archive_id"].to_pylist(), batch["content"].to_pylist())
+            (archive, of, r.offset, hashlib.sha1(r.payload).digest(), len(r.payload))
+            for archive, of, content in zip(*(batch[c].to_pylist() for c in ("archive_id", "of", "content")))
             for r in parse_arc(content) if len(r.payload) >= MIN_REVISIT_BYTES and record_type(r) == "response"
         ]
-        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], k) for i, k in enumerate(kinds)], ["archive_id", "offset", "digest", "size"])
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], k) for i, k in enumerate(kinds)], ["archive_id", "of", "offset", "digest", "size"])
 
-    return map_slices(archives, run, "archive_id long, offset long, digest binary, size long")
+    return map_slices(archives, run, "archive_id long, of long, offset long, digest binary, size long")
 
 
 def revisits(archives: DataFrame) -> DataFrame:
@@ -147,29 +148,30 @@ def revisits(archives: DataFrame) -> DataFrame:
     facts = payload_facts(archives)
     shared = (
         facts.groupBy("digest", "size")
-        .agg(F.max(F.struct("archive_id", "offset")).alias("kept"), F.count(F.lit(1)).alias("n"))
+        .agg(F.max(F.struct("archive_id", "offset", "of")).alias("kept"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
     )
     return (
         facts.join(shared, ["digest", "size"])
-        .where("archive_id != kept.archive_id or offset != kept.offset")
-        .groupBy("archive_id")
-        .agg(F.collect_list(F.struct("offset", F.format_string("<urn:arc:%d:%d>", "kept.archive_id", "kept.offset").alias("refers_to"))).alias("revisits"))
+        .where("archive_id != kept.archive_id or offset != kept.offset or of != kept.of")
+        .groupBy("archive_id", "of")
+        .agg(F.collect_list(F.struct("offset", F.format_string("<urn:arc:%d:%d:%d>", "kept.archive_id", "kept.of", "kept.offset").alias("refers_to"))).alias("revisits"))
     )
 
 
 def convert(archives: DataFrame, id_column: str = "archive_id", content_column: str = "content") -> DataFrame:
     """WARC archives (``archive_id`` long, ``content`` binary, gzip members) of ARC archives."""
-    source = archives.select(F.col(f"`{id_column}`").cast("long").alias("archive_id"), F.col(f"`{content_column}`").alias("content"))
+    content = F.col(f"`{content_column}`")
+    source = archives.select(F.col(f"`{id_column}`").cast("long").alias("archive_id"), F.xxhash64(content).alias("of"), content.alias("content"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         made = []
-        for archive, content, known in zip(*(batch[c].to_pylist() for c in ("archive_id", "content", "revisits"))):
+        for archive, of, content, known in zip(*(batch[c].to_pylist() for c in ("archive_id", "of", "content", "revisits"))):
             refers = {x["offset"]: x["refers_to"] for x in known or ()}
-            made.append(b"".join(gzip.compress(warc_record(str(archive), r, refers.get(r.offset)), 1, mtime=0) for r in parse_arc(content)))
+            made.append(b"".join(gzip.compress(warc_record(f"{archive}:{of}", r, refers.get(r.offset)), 1, mtime=0) for r in parse_arc(content)))
         return pa.RecordBatch.from_arrays([batch["archive_id"], pa.array(made, pa.binary())], ["archive_id", "content"])
 
-    return map_slices(source.join(revisits(source), "archive_id", "left"), run, "archive_id long, content binary")
+    return map_slices(source.join(revisits(source), ["archive_id", "of"], "left"), run, "archive_id long, content binary")
 
 
 def store(archives: DataFrame) -> DataFrame:

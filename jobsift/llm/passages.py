@@ -16,9 +16,10 @@ removed, overlaps included, judged on the input texts.
    the smallest id of every string around them, and only the strings of that document
    are sent on, dealt by the hash of the whole string. No task holds all occurrences.
 
-Exact copies of whole texts are found first and removed whole, as is any other row that
-repeats the id of such a copy. Null and empty texts stay empty. Of other rows with the same
-id each is one document; rows without an id are left out.
+Exact copies of whole texts are found first and removed whole. Null and empty texts stay empty.
+Rows that repeat an id with another text are documents of their own, one after the other by a
+hash of their texts; rows equal in both are one document and have the same result. Rows
+without an id stay whole and take nothing from others.
 Columns other than the id and the text are ignored.
 """
 
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from jobsift.llm.batches import dealt, keyed_texts, map_slices, unpacked, utf8_bytes
 from jobsift.llm.suffixes import suffix_array
 from jobsift.llm.words import U, powers_of_base, mixed
+from jobsift.operators.grouping import with_position
 from jobsift.session import cut, ship_package
 
 SPAN = 50
@@ -41,6 +43,7 @@ CONTEXT = SPAN + REACH
 SHARD_BYTES = 8 << 20
 CHECKED_TOGETHER = 50_000
 COMMON = 50_000
+RUNS = "array<struct<start: int, end: int>>"
 BYTE_VALUES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64) | U(1)
 
 
@@ -268,8 +271,22 @@ def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
     A run may end inside a character, so ``kept`` is binary.
     """
-    texts = keyed_texts(df, id_column, text_column).where("id is not null")
-    ship_package(df.sparkSession)
+    texts = keyed_texts(df, id_column, text_column)
+    if texts.groupBy("id").count().where("id is null or count > 1").isEmpty():
+        return cleaned_texts(texts).withColumnRenamed("id", id_column)
+    # Ids don't tell these rows apart, so id and text together are numbered in order.
+    facts = ["id", "hash", "md5"]
+    hashed = texts.where("id is not null").select("id", "text", F.xxhash64("text").alias("hash"), F.coalesce(F.md5("text"), F.lit("")).alias("md5"))
+    places = cut(with_position(hashed.select(facts).distinct(), *facts, sort_result=False))
+    cleaned = cleaned_texts(hashed.join(places, facts).select(F.col("position").alias("id"), "text"))
+    named = cleaned.withColumnRenamed("id", "position").join(places, "position").select("id", "removed", "kept")
+    whole = texts.where("id is null").select("id", F.array().cast(RUNS).alias("removed"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("kept"))
+    return named.unionAll(whole).withColumnRenamed("id", id_column)
+
+
+def cleaned_texts(texts: DataFrame) -> DataFrame:
+    """``id``, ``removed`` and ``kept`` of texts that are told apart by ``id``."""
+    ship_package(texts.sparkSession)
     facts = cut(texts.select("id", F.xxhash64("text").alias("hash"), F.md5("text").alias("md5"), F.octet_length("text").alias("size")))
     shards = max(1, int((facts.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
     firsts = facts.where(f"size >= {SPAN}").groupBy("hash", "md5", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -290,10 +307,9 @@ def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
             removed.append([{"start": a, "end": b} for a, b in gone])
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
         spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.RecordBatch.from_arrays([batch["id"], pa.array(removed, spans), pa.array(kept, pa.binary())], [id_column, "removed", "kept"])
+        return pa.RecordBatch.from_arrays([batch["id"], pa.array(removed, spans), pa.array(kept, pa.binary())], ["id", "removed", "kept"])
 
-    schema = f"`{id_column}` long, removed array<struct<start: int, end: int>>, kept binary"
-    judged = map_slices(own.join(found, "id", "left").select("id", "text", "runs"), run, schema)
+    judged = map_slices(own.join(found, "id", "left").select("id", "text", "runs"), run, f"id long, removed {RUNS}, kept binary")
     whole = F.filter(F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end"))), lambda run: run["end"] > 0)
     return judged.unionAll(facts.join(copies, "id").select("id", whole, F.lit(b"")))
 

@@ -135,3 +135,13 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     toxic = {i for i, _, x in rows if x}
     assert kept - toxic == clean | {500, 503, 504}
     assert len(kept & toxic) <= 0.05 * len(toxic)
+
+
+def test_archives_that_repeat_an_id_keep_their_payloads(spark):
+    one, other = b"1" * 1500, b"2" * 1500
+    rows = [(i, bytearray(arc(1, [("http://a.example/", "20260102030405", payload)]))) for i, payload in [(1, one), (1, other), (9, one), (9, other), (9, other), (None, one)]]
+    found = archives.read_records(archives.convert(spark.createDataFrame(rows, "archive_id long, content binary"))).where("record_type != 'warcinfo'").collect()
+    got = sorted((r.archive_id or 0, r.payload_digest, r.record_type, r.refers_to) for r in found)
+    a, b = (hashlib.sha1(payload).hexdigest() for payload in (one, other))
+    assert got == sorted([(0, a, "response", None), (1, a, "revisit", 9), (1, b, "revisit", 9), (9, a, "response", None), (9, b, "response", None), (9, b, "response", None)])
+    assert len({r.record_id for r in found if r.archive_id == 1}) == 2
