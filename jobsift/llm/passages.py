@@ -287,6 +287,7 @@ def without_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
 def cleaned_texts(texts: DataFrame) -> DataFrame:
     """``id``, ``removed`` and ``kept`` of texts that are told apart by ``id``."""
     ship_package(texts.sparkSession)
+    texts = texts.where("id is not null")  # as inner joins do by themselves, so that all joins share one shuffle
     facts = cut(texts.select("id", F.xxhash64("text").alias("hash"), F.md5("text").alias("md5"), F.octet_length("text").alias("size")))
     shards = max(1, int((facts.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES))
     firsts = facts.where(f"size >= {SPAN}").groupBy("hash", "md5", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
