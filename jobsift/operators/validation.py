@@ -22,22 +22,26 @@ def validate_offers(offers: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select("source_file", F.lit(True).alias("_repeated"))
     )
-    known = offers.select(F.col("id").alias("_ref")).distinct()
-    rows = (
-        offers.join(repeated, "source_file", "left")
-        .join(known, F.col("duplicate_of") == F.col("_ref"), "left")
-    )
     c = F.col
     rules = [
         ("created_at_null", c("created_at").isNull()),
         ("description_null", c("description").isNull()),
-        ("duplicate_of_unknown", c("duplicate_of").isNotNull() & c("_ref").isNull()),
         ("priority_invalid", c("priority").isNotNull() & ~c("priority").isin(1, 2)),
         ("source_file_null", c("source_file").isNull()),
-        ("source_file_repeated", c("_repeated").isNotNull()),
         ("status_invalid", ~F.coalesce(c("status").isin(*vocab.STATUSES), F.lit(False))),
         ("title_null", c("title").isNull()),
         ("work_mode_invalid", c("work_mode").isNotNull() & ~c("work_mode").isin(*vocab.WORK_MODES)),
     ]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
-    return rows.select("id", F.array_sort(reasons).alias("reasons"))
+    own = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+    rows = offers.select("id", "source_file", "duplicate_of", own.alias("reasons"))
+
+    def with_reason(df: DataFrame, name: str, broken: F.Column) -> DataFrame:
+        return df.withColumn("reasons", F.when(broken, F.array_append("reasons", F.lit(name))).otherwise(F.col("reasons")))
+
+    # Rows without a value have nothing to look up and would all meet in one task.
+    named = with_reason(rows.where("source_file is not null").join(repeated, "source_file", "left"), "source_file_repeated", c("_repeated").isNotNull())
+    rows = named.select("id", "duplicate_of", "reasons").unionAll(rows.where("source_file is null").select("id", "duplicate_of", "reasons"))
+    known = offers.select(c("id").alias("_ref")).distinct()
+    referring = with_reason(rows.where("duplicate_of is not null").join(known, c("duplicate_of") == c("_ref"), "left"), "duplicate_of_unknown", c("_ref").isNull())
+    checked = referring.select("id", "reasons").unionAll(rows.where("duplicate_of is null").select("id", "reasons"))
+    return checked.select("id", F.array_sort("reasons").alias("reasons"))
