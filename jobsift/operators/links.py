@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import vocab
-from jobsift.operators.semantic import DEFAULT_BLOCK_ROWS, TILE, _blocks, usable_vectors
+from jobsift.operators.semantic import TILE, block_count, close_pairs, in_parts, meet_in_tasks, met_blocks, pairs_of_blocks, usable_vectors, vectors_of
 from jobsift.session import cut, ship_package
 
 
@@ -22,32 +25,25 @@ def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def connect_close(threshold: float):
+def connect_close(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Task function for two blocks of vectors: links that connect all rows with a close row in the other block."""
 
-    def connect(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, a, b = group
-        rows = rows.sort_values("block", kind="stable")
-        keys, blocks = rows["key"].to_numpy(), rows["block"].to_numpy()
-        vectors = np.stack(rows["vec"].to_numpy()).astype(np.float64)
-        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        end, start = np.searchsorted(blocks, a, "right"), np.searchsorted(blocks, b, "left")
-        root = np.arange(len(rows))
-        for i in range(0, end, TILE):
-            for j in range(i if a == b else start, len(rows), TILE):
-                left, right = slice(i, min(i + TILE, end)), slice(j, j + TILE)
-                close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
-                x, y = np.nonzero(close)
-                root = join_groups(root, x + i, y + j)
-        while (root != root[root]).any():
-            root = root[root]
-        links = pd.DataFrame({"a": keys, "b": keys[root]})
-        return links[links["a"] != links["b"]].drop_duplicates()
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right in met_blocks(batches):
+            keys = (left if right is None else pa.concat_tables([left, right]))["key"].to_numpy()
+            start = 0 if right is None else len(left)
+            root = np.arange(len(keys))
+            for i, j, _ in in_parts(close_pairs(vectors_of(left), None if right is None else vectors_of(right), threshold, TILE)):
+                root = join_groups(root, i, j + start)
+            while (root != root[root]).any():
+                root = root[root]
+            linked = np.flatnonzero(keys != keys[root])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(keys[root[linked]])], ["a", "b"])
 
     return connect
 
 
-def close_links(df: DataFrame, key: str, vector: str, threshold: float = vocab.SIMILARITY_THRESHOLD, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def close_links(df: DataFrame, key: str, vector: str, threshold: float = vocab.SIMILARITY_THRESHOLD, block_rows: int | None = None) -> DataFrame:
     """Links ``a``, ``b`` between keys (long) that connect all rows at cosine >= ``threshold``.
 
     Two blocks of vectors meet in one task, which returns one link for each row at most:
@@ -56,11 +52,9 @@ def close_links(df: DataFrame, key: str, vector: str, threshold: float = vocab.S
     spark = df.sparkSession
     ship_package(spark)
     rows = usable_vectors(df, key, vector)
-    blocks = _blocks(rows.count(), block_rows, spark.sparkContext.defaultParallelism)
+    blocks = block_count(rows, block_rows, math.sqrt(4 * spark.sparkContext.defaultParallelism))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "vec"), F.lit(blocks)).cast("int"))
-    met = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    met = met.select("dim", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "key", "vec", "block")
-    return met.groupBy("dim", "a", "b").applyInPandas(connect_close(threshold), "a long, b long")
+    return meet_in_tasks(pairs_of_blocks(rows, blocks), blocks * (blocks + 1) // 2, connect_close(threshold), "a long, b long")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
