@@ -4,6 +4,7 @@ block by block give the same answers as plain computation."""
 from collections import defaultdict
 
 from jobsift.operators import exact
+from jobsift.operators.grouping import salt_hot_keys
 from tests.helpers import bag, rows_of
 
 
@@ -43,3 +44,11 @@ def test_block_ranks_equal_plain(spark):
     capped = rows_of(exact.match_exact_capped(df, max_matches=3))
     want = [(a, b, r) for (a, b) in brute_pairs(rows) for r in [sorted(j for j in groups[" ".join(dict(rows)[a].lower().split())] if j < a).index(b) + 1] if r <= 3]
     assert bag(capped) == bag(want)
+
+
+def test_no_task_gets_a_whole_hot_group(spark):
+    df = spark.createDataFrame([(i, "hot" if i < 300 else "") for i in range(320)], "id long, fp string")
+    left, right = salt_hot_keys(df.withColumnRenamed("id", "a"), df.withColumnRenamed("id", "b"), "fp", rows_per_salt=30)
+    met = left.join(right, ["fp", "_salt"])
+    assert met.select("a", "b").distinct().count() == met.count() == 300**2 + 20**2
+    assert met.groupBy("fp", "_salt").count().agg({"count": "max"}).first()[0] < 60**2
