@@ -4,7 +4,7 @@ block by block give the same answers as plain computation."""
 from collections import defaultdict
 
 from jobsift.operators import exact
-from jobsift.operators.grouping import salt_hot_keys
+from jobsift.operators.grouping import quote_earlier, salt_hot_keys
 from tests.helpers import bag, rows_of
 
 
@@ -52,3 +52,9 @@ def test_no_task_gets_a_whole_hot_group(spark):
     met = left.join(right, ["fp", "_salt"])
     assert met.select("a", "b").distinct().count() == met.count() == 300**2 + 20**2
     assert met.groupBy("fp", "_salt").count().agg({"count": "max"}).first()[0] < 60**2
+
+
+def test_earlier_lines_of_a_large_group_are_quoted_by_several_tasks(spark):
+    rows = [("g", i, f"line {i}", i if i % 3 else None) for i in range(50)] + [("alone", 99, "x", 99), ("unasked", 100, "y", None)]
+    quoted = quote_earlier(spark.createDataFrame(rows, "group string, order long, line string, key long"), parts=8, part_rows=4)
+    assert bag(rows_of(quoted)) == bag([(i, i, "\n".join(f"line {j}" for j in range(i))) for i in range(50) if i % 3] + [(99, 0, "")])
