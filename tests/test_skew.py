@@ -3,6 +3,8 @@ block by block give the same answers as plain computation."""
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from jobsift.operators import exact
 from jobsift.operators.grouping import quote_earlier, salt_hot_keys
 from tests.helpers import bag, rows_of
@@ -58,3 +60,11 @@ def test_earlier_lines_of_a_large_group_are_quoted_by_several_tasks(spark):
     rows = [("g", i, f"line {i}", i if i % 3 else None) for i in range(50)] + [("alone", 99, "x", 99), ("unasked", 100, "y", None)]
     quoted = quote_earlier(spark.createDataFrame(rows, "group string, order long, line string, key long"), parts=8, part_rows=4)
     assert bag(rows_of(quoted)) == bag([(i, i, "\n".join(f"line {j}" for j in range(i))) for i in range(50) if i % 3] + [(99, 0, "")])
+
+
+def test_pairs_of_a_hot_key_are_made_by_many_tasks(spark):
+    rows = spark.range(200).withColumn("key", F.lit("same"))
+    left, right = salt_hot_keys(rows, rows.withColumnRenamed("id", "other"), "key", rows_per_salt=20)
+    pairs = left.join(right, ["key", "_salt"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in pairs) == 200 * 200
+    assert max(r["count"] for r in pairs) <= 200 * 200 / 4
