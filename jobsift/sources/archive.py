@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,17 +47,18 @@ def write_files(files: DataFrame, target: str) -> int:
     """Write the bytes of each file (``folder``, ``archived_name``, ``content``) below ``target``; return their number."""
     ship_package(files.sparkSession)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(target)
         for folder in (PROCESSED, ERRORS):
             system.create_dir(f"{root}/{folder}")
         for batch in batches:
-            for folder, name, content in zip(batch["folder"], batch["archived_name"], batch["content"]):
+            for folder, name, content in zip(batch["folder"].to_pylist(), batch["archived_name"].to_pylist(), batch["content"]):
                 with system.open_output_stream(f"{root}/{folder}/{name}") as out:
-                    out.write(bytes(content))
-            yield pd.DataFrame({"written": [len(batch)]})
+                    # The bytes are written where they lie, without a copy for each file.
+                    out.write(content.as_buffer())
+            yield pa.RecordBatch.from_pydict({"written": [len(batch)]})
 
-    return files.mapInPandas(write, "written long").agg(F.sum("written")).first()[0] or 0
+    return files.mapInArrow(write, "written long").agg(F.sum("written")).first()[0] or 0
 
 
 def archive_files(capture_files: DataFrame, stored_offers: DataFrame, target: str) -> DataFrame:
