@@ -68,3 +68,11 @@ def test_pairs_of_a_hot_key_are_made_by_many_tasks(spark):
     pairs = left.join(right, ["key", "_salt"]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in pairs) == 200 * 200
     assert max(r["count"] for r in pairs) <= 200 * 200 / 4
+
+
+def test_parts_of_a_hot_key_stay_small_by_default(spark):
+    rows = spark.range(3000).withColumn("key", F.lit("same"))
+    left, right = salt_hot_keys(rows, rows.withColumnRenamed("id", "other"), "key")
+    sizes = left.groupBy("_salt").count().join(right.groupBy("_salt").agg(F.count("other").alias("others")), "_salt").select(F.col("count") * F.col("others")).collect()
+    assert sum(pairs for (pairs,) in sizes) == 3000**2
+    assert max(pairs for (pairs,) in sizes) < 1_500_000
